@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import REPORT_METRIC
+from ..config import FALLBACK_FOLDER, REPORT_METRIC
 from ..operators import report as R
 from ..operators import reshape
 from ..sources import workbooks as W
@@ -20,6 +20,7 @@ class IncomingBatch:
 
     listing: DataFrame
     sheet_rows: DataFrame
+    fallback: str | None = FALLBACK_FOLDER
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "IncomingBatch":
@@ -27,7 +28,7 @@ class IncomingBatch:
         return cls(t("workbook_files"), t("sheet_rows"))
 
     def files(self) -> DataFrame:
-        return W.used_files(self.listing, self.sheet_rows)
+        return W.used_files(self.listing, self.sheet_rows, fallback=self.fallback)
 
     def file_headers(self) -> DataFrame:
         return W.file_headers(self.files(), self.sheet_rows)

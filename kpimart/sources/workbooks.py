@@ -33,16 +33,20 @@ def service_of(file_name: Column, codes: Sequence[str] = SERVICE_CODES) -> Colum
 
 
 def scan_workbooks(
-    listing: DataFrame, landing: str = LANDING_FOLDER, fallback: str = FALLBACK_FOLDER
+    listing: DataFrame, landing: str = LANDING_FOLDER, fallback: str | None = FALLBACK_FOLDER
 ) -> DataFrame:
     """Workbooks of the landing folder, or of the fallback folder when landing offers none.
 
     The choice needs one bounded action: whether any landing row passes the
-    name tests (a LIMIT 1 probe of the listing).
+    name tests (a LIMIT 1 probe of the listing). With `fallback=None` only the
+    landing folder is read, as a stream of arrivals does.
     """
     named = listing.filter(workbook_name_ok(F.col("file_name")))
     in_landing = named.filter(F.col("folder") == landing)
-    chosen = in_landing if not in_landing.isEmpty() else named.filter(F.col("folder") == fallback)
+    if fallback is None or not in_landing.isEmpty():
+        chosen = in_landing
+    else:
+        chosen = named.filter(F.col("folder") == fallback)
     return chosen.select("file_id", "folder", "file_name")
 
 
@@ -100,7 +104,7 @@ def used_files(
     sheet_rows: DataFrame,
     codes: Sequence[str] = SERVICE_CODES,
     landing: str = LANDING_FOLDER,
-    fallback: str = FALLBACK_FOLDER,
+    fallback: str | None = FALLBACK_FOLDER,
 ) -> DataFrame:
     """Recognised, readable workbooks of the chosen folder: file_id, file_name, service_code."""
     files = classify_files(scan_workbooks(listing, landing, fallback), codes)
