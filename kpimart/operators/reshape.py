@@ -67,6 +67,11 @@ def _finish(df: DataFrame, extra: Sequence[str]) -> DataFrame:
     )
 
 
+def row_values(cells: Column, months: Column) -> Column:
+    """Array aligned to the header: the number of each month cell of a row, null elsewhere."""
+    return F.transform(months, lambda m, i: F.when(m.isNotNull(), cell_value(F.get(cells, i))))
+
+
 def observations(
     rows: DataFrame,
     files_with_months: DataFrame | None = None,
@@ -78,23 +83,28 @@ def observations(
 
     `files_with_months` (file_id, service_code, months) is needed for padding.
     `extra` names row columns to carry along, such as file_id and row_idx.
+
+    The explodes are plain array explodes, which stay inside generated code:
+    without padding a row explodes its own header months and reads each cell
+    once; with padding it explodes its service's months and looks each one up
+    in the row's small array of month values, never copying the cells.
     """
     kept = keep_data_rows(rows, marker)
+    keys = ["group_name", "metric_name", "service_code", *extra]
     if pad_months:
         if files_with_months is None:
             raise ValueError("padding needs the files and their header months")
         per_service = F.broadcast(service_months(files_with_months))
-        long = kept.join(per_service, "service_code").select(
-            "*", F.explode("service_months").alias("year_month")
-        )
-        pos = F.array_position(F.col("months"), F.col("year_month")) - 1
-        value = F.when(pos >= 0, cell_value(F.get(F.col("cells"), pos.cast("int"))))
+        kept = kept.withColumn("vals", row_values(F.col("cells"), F.col("months"))).join(per_service, "service_code")
+        long = kept.select(*keys, "months", "vals", F.explode_outer("service_months").alias("year_month"))
+        pos = (F.array_position(F.col("months"), F.col("year_month")) - 1).cast("int")
+        long = long.filter(F.col("year_month").isNotNull()).withColumn("value", F.get(F.col("vals"), pos))
     else:
-        long = kept.select("*", F.posexplode("months").alias("pos", "year_month")).filter(
-            F.col("year_month").isNotNull()
+        long = kept.select(*keys, "cells", F.posexplode_outer("months").alias("pos", "year_month"))
+        long = long.filter(F.col("year_month").isNotNull()).withColumn(
+            "value", cell_value(F.get(F.col("cells"), F.col("pos").cast("int")))
         )
-        value = cell_value(F.get(F.col("cells"), F.col("pos")))
-    return _finish(long.withColumn("value", value), extra)
+    return _finish(long, extra)
 
 
 def bad_cells(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:

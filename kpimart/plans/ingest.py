@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..config import FALLBACK_FOLDER, REPORT_METRIC
 from ..operators import report as R
 from ..operators import reshape
+from ..operators import star as S
 from ..sources import workbooks as W
 from ..sources.tables import TableSet
 
@@ -40,6 +41,33 @@ class IncomingBatch:
         headers = self.file_headers() if pad_months else None
         return reshape.observations(self.rows(), headers, pad_months=pad_months, extra=extra)
 
+    def labelled_rows(self) -> DataFrame:
+        """Kept data rows of services that have months: exactly the rows that yield observations."""
+        kept = reshape.keep_data_rows(self.rows()).select("service_code", "group_name", "metric_name")
+        return kept.join(F.broadcast(reshape.service_months(self.file_headers())), "service_code")
+
+    def dimensions(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Month, group, service and metric dimensions of the padded observations, without exploding them."""
+        labelled = self.labelled_rows()
+        months = (
+            labelled.select("service_code", "service_months").dropDuplicates(["service_code"])
+            .select(F.explode("service_months").alias("year_month")).distinct()
+        )
+        return {
+            "month": S.month_dimension(months),
+            "group": S.name_dimension(labelled, "group_name"),
+            "service": S.service_dimension(spark),
+            "metric": S.name_dimension(labelled, "metric_name"),
+        }
+
+    def star(self, spark: SparkSession, observations: DataFrame | None = None) -> S.Star | None:
+        """The batch split into dimensions and natural-key facts; None when nothing is transformed."""
+        if self.labelled_rows().isEmpty():
+            return None
+        obs = observations if observations is not None else self.observations()
+        d = self.dimensions(spark)
+        return S.Star(d["month"], d["group"], d["service"], d["metric"], obs.select(*S.FACT_KEY_COLUMNS, "value"))
+
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Workbooks a load reads: landing folder, or the fallback when landing offers none."""

@@ -172,3 +172,15 @@ def test_observations_match_brute_force(spark, request, which, pad):
     expected = brute_observations(folder, pad)
     got = Counter(tuple(r) for r in IncomingBatch.from_folder(spark, folder).observations(pad_months=pad).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_batch_dimensions_equal_distinct_observations(spark, request, which):
+    b = IncomingBatch.from_folder(spark, request.getfixturevalue(which))
+    obs = b.observations()
+    dims = b.dimensions(spark)
+    assert sorted(tuple(r) for r in dims["month"].collect()) == sorted(
+        tuple(r) for r in obs.select("year", "month", "year_month").distinct().collect()
+    )
+    for name, col in (("group", "group_name"), ("metric", "metric_name")):
+        assert sorted(r[0] for r in dims[name].collect()) == sorted(r[0] for r in obs.select(col).distinct().collect())
