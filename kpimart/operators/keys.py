@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -22,9 +22,30 @@ from ..session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def assign_ids(df: DataFrame, id_col: str, order_by: Sequence[str] | None = None, start: int = 1) -> DataFrame:
-    """Add `id_col` with ids start, start + 1, ... (in `order_by` order when given)."""
+SMALL_ORDERED = 1_000_000  # rows numbered in one sorted task when the order key is unique
+
+
+def assign_ids(
+    df: DataFrame,
+    id_col: str,
+    order_by: Sequence[str] | None = None,
+    start: int = 1,
+    small_limit: int = SMALL_ORDERED,
+) -> DataFrame:
+    """Add `id_col` with ids start, start + 1, ... (in `order_by` order when given).
+
+    `order_by` must be a unique key of `df` (as new dimension members are).
+    Up to `small_limit` rows are then numbered by a row number over that
+    order: the order is total, so a recomputation gives the same ids and no
+    checkpoint is needed. Larger inputs, and unordered ones, take the
+    partition-offset path.
+    """
     spark = df.sparkSession
+    if order_by:
+        n = df.count()
+        if n <= small_limit:
+            w = Window.orderBy(*order_by)
+            return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
     checkpoint_root(spark)
     base = df
     if order_by:

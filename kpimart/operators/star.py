@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import SERVICES
 from ..functions import month_number, month_year
+from .joins import lookup_join
 from .keys import assign_ids
 
 FACT_KEY_COLUMNS = ("year_month", "group_name", "service_code", "metric_name")
@@ -133,11 +134,12 @@ def attach_ids(facts: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
     """Natural-key facts with the four ids looked up; a miss gives a null id.
 
     `maps` holds the full dimension tables by dimension name. Each is reduced
-    to one row per key before the lookup, so a lookup never repeats a fact.
+    to one row per key before the lookup, so a lookup never repeats a fact,
+    and is broadcast after a size check, so the facts are not shuffled.
     """
     out = facts
     for name, (_, id_col, key) in DIMENSIONS.items():
-        out = out.join(key_map(maps[name], id_col, key), key, "left")
+        out = lookup_join(out, key_map(maps[name], id_col, key), key, "left")
     return out
 
 

@@ -41,31 +41,39 @@ class IncomingBatch:
         headers = self.file_headers() if pad_months else None
         return reshape.observations(self.rows(), headers, pad_months=pad_months, extra=extra)
 
-    def labelled_rows(self) -> DataFrame:
-        """Kept data rows of services that have months: exactly the rows that yield observations."""
+    def label_triples(self) -> DataFrame:
+        """Distinct (service, group, metric) of the rows that yield observations.
+
+        A kept row yields observations exactly when its service has months, so
+        these triples carry every group and metric of the observations. The
+        distinct is reduced map-side and is small: groups x metrics x services.
+        """
         kept = reshape.keep_data_rows(self.rows()).select("service_code", "group_name", "metric_name")
-        return kept.join(F.broadcast(reshape.service_months(self.file_headers())), "service_code")
+        with_months = reshape.service_months(self.file_headers())
+        return kept.join(F.broadcast(with_months.select("service_code")), "service_code", "left_semi").distinct()
 
     def dimensions(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Month, group, service and metric dimensions of the padded observations, without exploding them."""
-        labelled = self.labelled_rows()
+        triples = self.label_triples().checkpoint(eager=True)
+        per_service = reshape.service_months(self.file_headers())
         months = (
-            labelled.select("service_code", "service_months").dropDuplicates(["service_code"])
-            .select(F.explode("service_months").alias("year_month")).distinct()
+            per_service.join(triples.select("service_code").distinct(), "service_code", "left_semi")
+            .select(F.explode("service_months").alias("year_month"))
+            .distinct()
         )
         return {
-            "month": S.month_dimension(months),
-            "group": S.name_dimension(labelled, "group_name"),
+            "month": S.month_dimension(months).checkpoint(eager=True),
+            "group": S.name_dimension(triples, "group_name"),
             "service": S.service_dimension(spark),
-            "metric": S.name_dimension(labelled, "metric_name"),
+            "metric": S.name_dimension(triples, "metric_name"),
         }
 
     def star(self, spark: SparkSession, observations: DataFrame | None = None) -> S.Star | None:
         """The batch split into dimensions and natural-key facts; None when nothing is transformed."""
-        if self.labelled_rows().isEmpty():
+        d = self.dimensions(spark)
+        if d["month"].isEmpty():
             return None
         obs = observations if observations is not None else self.observations()
-        d = self.dimensions(spark)
         return S.Star(d["month"], d["group"], d["service"], d["metric"], obs.select(*S.FACT_KEY_COLUMNS, "value"))
 
 

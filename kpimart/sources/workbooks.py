@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 from ..config import FALLBACK_FOLDER, HEADER_ROW, LANDING_FOLDER, SERVICE_CODES
 from ..functions import header_month
+from ..operators.joins import lookup_join
+from ..operators.partitioning import spread
+
+# Used files whose headers are shipped to every task (about 1 KB each); a
+# larger listing joins its rows by a shuffle on file_id instead.
+FILE_BROADCAST_ROWS = 200_000
 
 
 def workbook_name_ok(file_name: Column) -> Column:
@@ -142,15 +148,18 @@ def read_workbooks(
 ) -> DataFrame:
     """First-sheet data rows of the used files, each with its file's header.
 
-    Rows above the header are discarded; blank rows are kept. The join to the
-    one-row-per-file header table is an equi-join on file_id, so adaptive
-    execution can split a very large file across tasks.
+    Rows above the header are discarded; blank rows are kept. The one-row-
+    per-file header table is broadcast when the number of files is within a
+    checked bound; past it the join is a shuffle on file_id, where adaptive
+    execution splits a very large file across tasks. A scan with fewer
+    splits than cores is spread first, so the unpivot that follows runs on
+    every core.
     """
     info = file_headers(files, sheet_rows, header_row)
     data = sheet_rows.filter((F.col("sheet_idx") == 0) & (F.col("row_idx") > header_row)).select(
         "file_id", "row_idx", "cells"
     )
-    return data.join(info, "file_id").select(
+    return lookup_join(spread(data), info, "file_id", "inner", max_rows=FILE_BROADCAST_ROWS).select(
         "file_id", "file_name", "service_code", "row_idx", "cells", "header", "months"
     )
 

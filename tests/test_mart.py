@@ -107,9 +107,10 @@ def test_report_view_follows_fact_replacement(spark):
 
 def test_assign_ids_consecutive_in_key_order_across_partitions(spark):
     df = spark.createDataFrame([(f"k{i:04d}",) for i in range(500)], "k string").repartition(7)
-    out = assign_ids(df, "id", order_by=["k"], start=11).collect()
-    got = sorted((r["k"], r["id"]) for r in out)
-    assert [i for _, i in got] == list(range(11, 511))
+    for limit in (10, 10_000):
+        out = assign_ids(df, "id", order_by=["k"], start=11, small_limit=limit).collect()
+        got = sorted((r["k"], r["id"]) for r in out)
+        assert [i for _, i in got] == list(range(11, 511))
     unordered = assign_ids(df, "id").collect()
     assert sorted(r["id"] for r in unordered) == list(range(1, 501))
 
