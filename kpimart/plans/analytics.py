@@ -11,7 +11,7 @@ from ..operators import report as R
 from ..operators import series
 from ..sources.tables import TableSet
 from .ingest import IncomingBatch
-from .report import group_monthly_mean
+from .report import GROUP_MONTHLY_MEAN_SQL, group_monthly_mean, sql_literal
 
 
 def group_rankings(spark: SparkSession, folder: str, metric: str = REPORT_METRIC) -> DataFrame:
@@ -95,3 +95,59 @@ def group_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty frame with the schema of `df`."""
     return df.filter(F.lit(False))
+
+
+# Independent statements of the exact analyses in DuckDB SQL, over the mart tables
+# registered as views under their own names; tests compare each job with its statement.
+_MEANS = f"means AS ({GROUP_MONTHLY_MEAN_SQL})"
+
+GROUP_RANKINGS_SQL = f"""
+WITH {_MEANS}, v AS (SELECT * FROM means WHERE mean_value IS NOT NULL)
+SELECT year_month, group_id, mean_value,
+       CAST(RANK() OVER (PARTITION BY year_month ORDER BY mean_value DESC) AS INTEGER) AS rank,
+       CAST(COUNT(*) OVER (PARTITION BY year_month) AS INTEGER) AS n_groups
+FROM v
+"""
+
+TOP_GROUPS_PER_YEAR_SQL = f"""
+WITH {_MEANS},
+y AS (SELECT CAST(substr(year_month, 1, 4) AS INTEGER) AS year, group_id, AVG(mean_value) AS yearly_mean
+      FROM means WHERE mean_value IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY year ORDER BY yearly_mean DESC, group_id) AS position FROM y)
+SELECT year, CAST(position AS INTEGER) AS position, group_id, yearly_mean FROM r WHERE position <= 3
+"""
+
+YEARLY_GROUP_ROLLUP_SQL = f"""
+WITH chosen AS (
+  SELECT CAST(substr(m.year_month, 1, 4) AS INTEGER) AS year, f.group_id, f.value
+  FROM fact_observation f JOIN dim_month m ON f.month_id = m.month_id
+  WHERE f.metric_id IN (SELECT metric_id FROM dim_metric WHERE metric_name = {sql_literal(REPORT_METRIC)}))
+SELECT year, group_id, CAST(2 - GROUPING(year) - GROUPING(group_id) AS INTEGER) AS level,
+       COUNT(*) AS n_facts, AVG(value) AS mean_value
+FROM chosen GROUP BY ROLLUP (year, group_id)
+"""
+
+SERVICE_METRIC_CUBE_SQL = """
+SELECT service_id, metric_id, GROUPING(service_id) = 1 AS all_services, GROUPING(metric_id) = 1 AS all_metrics,
+       COUNT(*) AS n_facts, AVG(value) AS mean_value
+FROM fact_observation GROUP BY CUBE (service_id, metric_id)
+"""
+
+MONTH_COVERAGE_GAPS_SQL = f"""
+WITH {_MEANS},
+idx AS (SELECT group_id, year_month,
+               CAST(substr(year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER) - 1 AS i
+        FROM means),
+span AS (SELECT group_id, MIN(i) AS lo, MAX(i) AS hi FROM idx GROUP BY group_id),
+every AS (SELECT group_id, UNNEST(range(lo, hi + 1)) AS i FROM span)
+SELECT e.group_id, printf('%04d-%02d', e.i // 12, e.i % 12 + 1) AS year_month
+FROM every e WHERE NOT EXISTS (SELECT 1 FROM idx x WHERE x.group_id = e.group_id AND x.i = e.i)
+"""
+
+VALUE_ANOMALIES_SQL = f"""
+WITH {_MEANS}, v AS (SELECT * FROM means WHERE mean_value IS NOT NULL),
+s AS (SELECT group_id, COUNT(*) AS n, AVG(mean_value) AS mu, STDDEV_POP(mean_value) AS sigma FROM v GROUP BY 1)
+SELECT v.year_month, v.group_id, v.mean_value, (v.mean_value - s.mu) / s.sigma AS z
+FROM v JOIN s USING (group_id)
+WHERE s.n >= 6 AND s.sigma > 0 AND abs((v.mean_value - s.mu) / s.sigma) > 3
+"""

@@ -146,3 +146,44 @@ def late_file_report(spark: SparkSession, folder: str, min_days: int = 365) -> D
         .filter(F.col("lag_days") > min_days)
         .select("file_id", "file_name", "last_month", "modified_at", "lag_days")
     )
+
+
+# Independent statements of the listing jobs in DuckDB SQL, over the tables
+# registered as views under their own names; tests compare each job with its statement.
+_NAMED = """named AS (
+  SELECT file_id, folder, file_name FROM workbook_files
+  WHERE NOT contains(file_name, '/') AND ends_with(file_name, '.ods') AND NOT starts_with(file_name, '.~')
+), scanned AS (
+  SELECT * FROM named
+  WHERE folder = CASE WHEN EXISTS (SELECT 1 FROM named WHERE folder = 'landing') THEN 'landing' ELSE 'fallback' END
+), coded AS (
+  SELECT *, CASE WHEN contains(upper(file_name), 'SCM') THEN 'SCM' WHEN contains(upper(file_name), 'SMP') THEN 'SMP'
+                 WHEN contains(upper(file_name), 'STFC') THEN 'STFC' END AS service_code
+  FROM scanned
+)"""
+
+SCAN_WORKBOOKS_SQL = f"WITH {_NAMED} SELECT file_id, folder, file_name FROM scanned"
+
+CLASSIFY_FILES_SQL = f"WITH {_NAMED} SELECT file_id, file_name, service_code FROM coded WHERE service_code IS NOT NULL"
+
+INGEST_REPORT_SQL = f"""
+WITH {_NAMED}, stats AS (
+  SELECT file_id, COUNT(*) AS n_all, COUNT(*) FILTER (WHERE sheet_idx = 0 AND row_idx > 8) AS n_data,
+         MIN(error) AS error
+  FROM sheet_rows GROUP BY file_id
+), s AS (
+  SELECT c.file_id, c.file_name, c.service_code, st.n_all, st.n_data, st.error,
+         CASE WHEN c.service_code IS NULL THEN 'unrecognised'
+              WHEN st.error IS NOT NULL OR st.n_all IS NULL THEN 'unreadable' ELSE 'loaded' END AS status
+  FROM coded c LEFT JOIN stats st USING (file_id)
+)
+SELECT file_id, file_name, service_code, status,
+       CAST(CASE WHEN status = 'loaded' THEN n_data ELSE 0 END AS BIGINT) AS n_rows,
+       CASE WHEN status = 'unreadable' THEN error END AS error
+FROM s
+"""
+
+DUPLICATE_WORKBOOKS_SQL = """
+SELECT content_hash, COUNT(*) AS n_files, MIN(file_id) AS first_file_id, list_sort(list(file_name)) AS file_names
+FROM workbook_files GROUP BY content_hash HAVING COUNT(*) >= 2
+"""

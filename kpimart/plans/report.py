@@ -72,3 +72,75 @@ def variance_report_by_service(spark: SparkSession, folder: str, metric: str = R
         t("dim_service", "service_id", "service_code"),
         metric,
     )
+
+
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# Independent statements of the report jobs in DuckDB SQL, over the mart tables
+# registered as views under their own names; tests compare each job with its statement.
+_CHOSEN = f"""chosen AS (
+  SELECT m.year_month, f.group_id, f.service_id, f.value
+  FROM fact_observation f JOIN dim_month m ON f.month_id = m.month_id
+  WHERE f.metric_id IN (SELECT metric_id FROM dim_metric WHERE metric_name = {sql_literal(REPORT_METRIC)})
+)"""
+
+GROUP_MONTHLY_MEAN_SQL = f"""
+WITH {_CHOSEN}
+SELECT year_month, group_id, AVG(value) AS mean_value FROM chosen GROUP BY year_month, group_id
+"""
+
+OVERALL_MONTHLY_MEAN_SQL = f"""
+WITH {_CHOSEN}, g AS (SELECT year_month, group_id, AVG(value) AS mean_value FROM chosen GROUP BY 1, 2)
+SELECT year_month, AVG(mean_value) AS overall_mean FROM g GROUP BY year_month
+"""
+
+OVERALL_MONTHLY_CHANGE_SQL = f"""
+WITH {_CHOSEN}, g AS (SELECT year_month, group_id, AVG(value) AS mean_value FROM chosen GROUP BY 1, 2),
+o AS (SELECT year_month, AVG(mean_value) AS v FROM g GROUP BY 1),
+l AS (SELECT year_month, v, LAG(v) OVER (ORDER BY year_month) AS p FROM o)
+SELECT year_month, COALESCE((v - p) / NULLIF(p, 0) * 100, 0) AS overall_change FROM l
+"""
+
+GROUP_MONTHLY_CHANGE_SQL = f"""
+WITH {_CHOSEN}, g AS (SELECT year_month, group_id, AVG(value) AS v FROM chosen GROUP BY 1, 2),
+l AS (SELECT year_month, group_id, v, LAG(v) OVER (PARTITION BY group_id ORDER BY year_month) AS p FROM g)
+SELECT year_month, group_id, COALESCE((v - p) / NULLIF(p, 0) * 100, 0) AS group_change FROM l
+"""
+
+VARIANCE_GAPS_SQL = f"""
+WITH {_CHOSEN}, g AS (SELECT year_month, group_id, AVG(value) AS v FROM chosen GROUP BY 1, 2),
+o AS (SELECT year_month, AVG(v) AS v FROM g GROUP BY 1),
+oc AS (SELECT year_month, COALESCE((v - LAG(v) OVER w) / NULLIF(LAG(v) OVER w, 0) * 100, 0) AS overall_change
+       FROM o WINDOW w AS (ORDER BY year_month)),
+gc AS (SELECT year_month, group_id,
+              COALESCE((v - LAG(v) OVER w) / NULLIF(LAG(v) OVER w, 0) * 100, 0) AS group_change
+       FROM g WINDOW w AS (PARTITION BY group_id ORDER BY year_month))
+SELECT gc.year_month, gc.group_id, d.group_name, oc.overall_change, gc.group_change,
+       gc.group_change - oc.overall_change AS gap
+FROM gc JOIN oc USING (year_month) JOIN dim_group d ON d.group_id = gc.group_id
+"""
+
+VARIANCE_REPORT_ALL_GROUPS_SQL = f"""
+WITH gaps AS ({VARIANCE_GAPS_SQL})
+SELECT year_month, group_name,
+       CAST(ROUND(CAST(MAX(overall_change) AS DECIMAL(38,8)), 2) AS DOUBLE) AS overall_change,
+       CAST(ROUND(CAST(MAX(gap) AS DECIMAL(38,8)), 2) AS DOUBLE) AS gap
+FROM gaps WHERE group_name IS NOT NULL GROUP BY year_month, group_name
+"""
+
+VARIANCE_REPORT_BY_SERVICE_SQL = f"""
+WITH {_CHOSEN}, c AS (SELECT c.*, s.service_code FROM chosen c JOIN dim_service s ON c.service_id = s.service_id),
+g AS (SELECT service_code, year_month, group_id, AVG(value) AS v FROM c GROUP BY 1, 2, 3),
+o AS (SELECT service_code, year_month, AVG(v) AS v FROM g GROUP BY 1, 2),
+oc AS (SELECT service_code, year_month,
+              COALESCE((v - LAG(v) OVER w) / NULLIF(LAG(v) OVER w, 0) * 100, 0) AS overall_change
+       FROM o WINDOW w AS (PARTITION BY service_code ORDER BY year_month)),
+gc AS (SELECT service_code, year_month, group_id,
+              COALESCE((v - LAG(v) OVER w) / NULLIF(LAG(v) OVER w, 0) * 100, 0) AS group_change
+       FROM g WINDOW w AS (PARTITION BY service_code, group_id ORDER BY year_month))
+SELECT gc.service_code, gc.year_month, gc.group_id, oc.overall_change, gc.group_change,
+       gc.group_change - oc.overall_change AS gap
+FROM gc JOIN oc USING (service_code, year_month) JOIN dim_group d ON d.group_id = gc.group_id
+"""
