@@ -4,9 +4,10 @@ Rows are numbered inside each partition, the partition sizes are counted
 (one small row per partition), and each partition adds the sizes of the
 partitions before it. With an order, the rows are first range-partitioned
 and sorted within partitions, so the partition order is the global order.
-The numbered rows are checkpointed to the shared checkpoint folder first: a
-recomputation after a lost executor then reads the same rows in the same
-places instead of renumbering them.
+The rows and their in-partition numbers are first written as a table under
+the shared checkpoint folder: the ids derive from the stored numbers, so a
+recomputation after a lost executor reads the same numbers instead of
+renumbering rows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -46,11 +47,10 @@ def assign_ids(
         if n <= small_limit:
             w = Window.orderBy(*order_by)
             return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
-    checkpoint_root(spark)
     base = df
     if order_by:
         base = base.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    base = base.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    base = materialize(base.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     part = F.shiftrightunsigned(F.col("_row"), _ROW_BITS)
     sizes = sorted(
         (r["_part"], r["n"]) for r in base.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect()

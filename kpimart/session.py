@@ -49,3 +49,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write `df` as a Parquet table in a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint (a lost executor rereads the
+    table instead of recomputing the plan) and stores rows columnar and
+    compressed, which is cheaper than a row checkpoint for wide batches.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
