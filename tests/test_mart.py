@@ -101,6 +101,8 @@ def test_report_view_follows_fact_replacement(spark):
     assert first == [("2019-01", 0.0, 0.0), ("2019-02", 50.0, 0.0)]
     comment = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {view}").collect() if r[0] == "Comment"]
     assert comment and "percentage points" in comment[0][1]
+    described = {r[0]: r[2] for r in spark.sql("DESCRIBE TABLE kpimart_view_test.fact_observation").collect()}
+    assert described["value"].startswith("Value of the metric")
     loading.load_star(store, _star(spark, [_obs("NOVAVOZ", 10.0, "2019-03", target)]))
     assert [r["year_month"] for r in spark.table(view).collect()] == ["2019-03"]
 
