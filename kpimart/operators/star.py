@@ -9,7 +9,7 @@ counted, when any key is missing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +58,19 @@ class Star:
     dim_service: DataFrame
     dim_metric: DataFrame
     facts: DataFrame
+    resolver: Callable[[dict[str, DataFrame]], DataFrame] | None = None
 
     def dimension(self, name: str) -> DataFrame:
         return getattr(self, DIMENSIONS[name][0])
 
+    def with_ids(self, maps: dict[str, DataFrame]) -> DataFrame:
+        """Facts with their four ids looked up in `maps` (see attach_ids); a miss gives null.
+
+        A batch that knows where its facts come from can supply a cheaper
+        `resolver` with the same result.
+        """
+        return self.resolver(maps) if self.resolver else attach_ids(self.facts, maps)
+
 
 def build_star(spark: SparkSession, observations: DataFrame, services=SERVICES) -> Star | None:
     """Split observations into four dimensions and natural-key facts.

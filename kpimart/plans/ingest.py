@@ -11,6 +11,7 @@ from ..config import FALLBACK_FOLDER, REPORT_METRIC
 from ..operators import report as R
 from ..operators import reshape
 from ..operators import star as S
+from ..operators.joins import lookup_join
 from ..sources import workbooks as W
 from ..sources.tables import TableSet
 
@@ -68,13 +69,34 @@ class IncomingBatch:
             "metric": S.name_dimension(triples, "metric_name"),
         }
 
+    def resolved_facts(self, maps: dict[str, DataFrame]) -> DataFrame:
+        """Facts with ids, looked up before the unpivot where the key is a row label.
+
+        Group, service and metric are labels of a sheet row, so their ids are
+        looked up once per row rather than once per padded observation; only
+        the month id is looked up after the unpivot. The rows and columns are
+        those of attach_ids over the observations.
+        """
+        kept = reshape.keep_data_rows(self.rows())
+        row_ids = []
+        for name in ("group", "service", "metric"):
+            _, id_col, key = S.DIMENSIONS[name]
+            kept = lookup_join(kept, S.key_map(maps[name], id_col, key), key, "left")
+            row_ids.append(id_col)
+        obs = reshape.observations(kept, self.file_headers(), extra=row_ids)
+        _, month_id, month_key = S.DIMENSIONS["month"]
+        obs = lookup_join(obs, S.key_map(maps["month"], month_id, month_key), month_key, "left")
+        return obs.select(*S.FACT_KEY_COLUMNS, "value", *[c for _, c, _ in S.DIMENSIONS.values()])
+
     def star(self, spark: SparkSession, observations: DataFrame | None = None) -> S.Star | None:
         """The batch split into dimensions and natural-key facts; None when nothing is transformed."""
         d = self.dimensions(spark)
         if d["month"].isEmpty():
             return None
         obs = observations if observations is not None else self.observations()
-        return S.Star(d["month"], d["group"], d["service"], d["metric"], obs.select(*S.FACT_KEY_COLUMNS, "value"))
+        facts = obs.select(*S.FACT_KEY_COLUMNS, "value")
+        resolver = None if observations is not None else self.resolved_facts
+        return S.Star(d["month"], d["group"], d["service"], d["metric"], facts, resolver)
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,3 +184,15 @@ def test_batch_dimensions_equal_distinct_observations(spark, request, which):
     )
     for name, col in (("group", "group_name"), ("metric", "metric_name")):
         assert sorted(r[0] for r in dims[name].collect()) == sorted(r[0] for r in obs.select(col).distinct().collect())
+
+
+def test_resolved_facts_equal_lookups_after_the_unpivot(spark, sf001):
+    from kpimart.operators import star as S
+    from kpimart.plans.star import _upserts
+
+    b = IncomingBatch.from_folder(spark, sf001)
+    star = b.star(spark)
+    maps = _upserts(spark, sf001, star)
+    fast = Counter(tuple(r) for r in star.with_ids(maps).collect())
+    plain = Counter(tuple(r) for r in S.attach_ids(star.facts, maps).select(*star.with_ids(maps).columns).collect())
+    assert fast == plain and sum(fast.values()) == b.observations().count()
