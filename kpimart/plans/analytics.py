@@ -70,6 +70,18 @@ def latest_value_per_grain(spark: SparkSession, folder: str) -> DataFrame:
     return A.merge_latest(empty_like(obs), obs).select(*A.GRAIN, "value", "file_id")
 
 
+def variance_report_latest_values(spark: SparkSession, folder: str, metric: str = REPORT_METRIC) -> DataFrame:
+    """The wide variance report from the incoming workbooks, each grain counted once at its newest value.
+
+    A workbook re-published under another name, or revised later, repeats
+    its grains; averaging every copy lets repeated files weigh more. Here
+    each (month, group, service, metric) keeps only the value of its newest
+    file before the group means are taken.
+    """
+    latest = latest_value_per_grain(spark, folder)
+    return R.variance_report_from_observations(latest, metric)
+
+
 def revised_values(spark: SparkSession, folder: str) -> DataFrame:
     """Grains whose value differs between workbooks."""
     obs = IncomingBatch.from_folder(spark, folder).observations(pad_months=False, extra=("file_id",))

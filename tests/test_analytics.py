@@ -158,3 +158,14 @@ def test_changepoint_finds_a_step(spark):
     means = spark.createDataFrame([(ym, 7, v) for ym, v in zip(months, values)], MEANS)
     got = [(r["group_id"], r["year_month"]) for r in series.changepoint_months(means).collect()]
     assert got == [(7, "2019-01")]
+
+
+def test_latest_values_report_counts_each_grain_once(spark, sf001):
+    from kpimart.plans import analytics as jobs
+    from kpimart.plans.ingest import variance_report_from_workbooks
+
+    latest = jobs.variance_report_latest_values(spark, sf001)
+    assert latest.columns == variance_report_from_workbooks(spark, sf001).columns
+    grains = jobs.latest_value_per_grain(spark, sf001)
+    assert grains.count() == grains.select("year_month", "group_name", "service_code", "metric_name").distinct().count()
+    assert latest.count() > 0

@@ -196,3 +196,68 @@ def test_resolved_facts_equal_lookups_after_the_unpivot(spark, sf001):
     fast = Counter(tuple(r) for r in star.with_ids(maps).collect())
     plain = Counter(tuple(r) for r in S.attach_ids(star.facts, maps).select(*star.with_ids(maps).columns).collect())
     assert fast == plain and sum(fast.values()) == b.observations().count()
+
+
+def _brute_files(folder):
+    listing = pq.read_table(f"{folder}/workbook_files.parquet").to_pylist()
+    sheet = pq.read_table(f"{folder}/sheet_rows.parquet").to_pylist()
+    named = [r for r in listing if "/" not in r["file_name"] and r["file_name"].endswith(".ods")
+             and not r["file_name"].startswith(".~")]
+    chosen = [r for r in named if r["folder"] == "landing"] or [r for r in named if r["folder"] == "fallback"]
+    bad = {r["file_id"] for r in sheet if r["error"] is not None}
+    used = {r["file_id"]: r for r in chosen if any(c in r["file_name"].upper() for c in CODES) and r["file_id"] not in bad}
+    headers = {r["file_id"]: r["cells"] for r in sheet if r["sheet_idx"] == 0 and r["row_idx"] == 8}
+    months = {}
+    for fid in used:
+        pos = {}
+        for i, c in enumerate(headers.get(fid) or []):
+            m = _month(c) if i >= 2 else None
+            if m and m not in pos:
+                pos[m] = i
+        months[fid] = pos
+    return used, months, sheet
+
+
+def test_header_months_and_bad_cells_match_brute_force(spark, sf001):
+    from kpimart.plans import ingest as jobs
+
+    used, months, sheet = _brute_files(sf001)
+    expected = sorted((fid, p, m) for fid, pos in months.items() for m, p in pos.items())
+    assert sorted(tuple(r) for r in jobs.header_months(spark, sf001).collect()) == expected
+    bad = []
+    for r in sheet:
+        fid = r["file_id"]
+        if fid not in used or r["sheet_idx"] != 0 or r["row_idx"] is None or r["row_idx"] <= 8:
+            continue
+        cells = r["cells"] or []
+        g = cells[0] if cells else None
+        m = cells[1] if len(cells) > 1 else None
+        if not (_present(g) and _present(m)) or "GRUPO ECONÔMICO" in g["text"]:
+            continue
+        for ym, p in months[fid].items():
+            c = cells[p] if p < len(cells) else None
+            if _present(c) and _value(c) is None:
+                bad.append((fid, r["row_idx"], p, ym, g["text"].strip(), m["text"].strip(), c["kind"], c["text"]))
+    assert sorted(tuple(r) for r in jobs.quarantine_bad_cells(spark, sf001).collect()) == sorted(bad)
+
+
+def test_late_files_match_brute_force(spark, sf01):
+    import datetime as dt
+
+    from kpimart.plans import ingest as jobs
+
+    used, months, _ = _brute_files(sf01)
+    expected = []
+    for fid, pos in months.items():
+        if not pos:
+            continue
+        last = max(pos)
+        y, mo = int(last[:4]), int(last[5:])
+        start = dt.datetime(y + (mo == 12), mo % 12 + 1, 1, tzinfo=dt.timezone.utc)
+        modified = used[fid]["modified_at"]
+        modified = modified if modified.tzinfo else modified.replace(tzinfo=dt.timezone.utc)
+        lag = (modified - start).total_seconds() // 86400
+        if lag > 365:
+            expected.append((fid, int(lag)))
+    got = sorted((r["file_id"], r["lag_days"]) for r in jobs.late_file_report(spark, sf01).collect())
+    assert got == sorted(expected) and got
