@@ -34,7 +34,7 @@ PAGE = """<html><body><ul>
 
 
 class _Items(HTMLParser):
-    """Reference reading of resource items with the standard library's HTML parser."""
+    """Resource items as the standard library's HTML parser reads them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -68,7 +68,7 @@ class _Items(HTMLParser):
             self.in_a[1].append(data)
 
 
-def reference_resources(page_id, html):
+def parsed_resources(page_id, html):
     p = _Items()
     p.feed(html)
     out = []
@@ -82,7 +82,7 @@ def reference_resources(page_id, html):
 def test_hand_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE)], "page_id bigint, url string, html string")
     got = [tuple(r) for r in catalog.extract_resources(pages).orderBy("pos").collect()]
-    assert got == reference_resources(1, PAGE)
+    assert got == parsed_resources(1, PAGE)
     assert got[0][1:] == (1, "Índice de Desempenho no Atendimento - SCM - 2019", "/b.ods")
     assert got[2][2:] == ("Índice de Desempenho no Atendimento – SMP – 2019", "/e.ods?a=1&b=2")
     targets = spark.createDataFrame([("SCM", "2019"), ("SMP", "2019"), ("SCM", "2019")], "service_code string, year string")
@@ -92,7 +92,7 @@ def test_hand_page(spark):
 
 def test_extraction_matches_html_parser(spark, sf01):
     table = pq.read_table(f"{sf01}/catalog_pages.parquet").to_pylist()
-    expected = sorted(r for page in table for r in reference_resources(page["page_id"], page["html"]))
+    expected = sorted(r for page in table for r in parsed_resources(page["page_id"], page["html"]))
     pages = spark.read.parquet(f"{sf01}/catalog_pages.parquet")
     got = sorted(tuple(r) for r in catalog.extract_resources(pages).collect())
     assert got == expected
