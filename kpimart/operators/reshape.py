@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from ..config import HEADER_MARKER
 from ..functions import cell_present, cell_value, month_number, month_year, strip_unicode
 
-OBSERVATION_COLUMNS = ("year", "month", "year_month", "group_name", "service_code", "metric_name", "value")
-
-
 def keep_data_rows(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     """Rows with a group and a metric cell, minus repeated header rows.
 
