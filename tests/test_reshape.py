@@ -261,3 +261,21 @@ def test_late_files_match_brute_force(spark, sf01):
             expected.append((fid, int(lag)))
     got = sorted((r["file_id"], r["lag_days"]) for r in jobs.late_file_report(spark, sf01).collect())
     assert got == sorted(expected) and got
+
+
+def test_bad_files_are_reported_and_the_others_load(spark):
+    from kpimart.sources import workbooks as W
+
+    good = _sheet(1, "SCM2019.ods", [s("G"), s("V"), s("2019-01")], [[s("A"), s("M"), f(1)]])
+    broken = [(2, "SMP_bad.ods", None, None, None, "not an archive")]  # made-up decode failure for the test
+    files = [(1, "landing", "SCM2019.ods"), (2, "landing", "SMP_bad.ods"), (3, "landing", "other.ods"),
+             (4, "landing", "STFC_empty.ods")]
+    b = _batch(spark, files, good + broken)
+    report = {r["file_id"]: (r["status"], r["n_rows"], r["error"]) for r in W.ingest_report(b.listing, b.sheet_rows).collect()}
+    assert report == {
+        1: ("loaded", 1, None),
+        2: ("unreadable", 0, "not an archive"),
+        3: ("unrecognised", 0, None),
+        4: ("unreadable", 0, None),
+    }
+    assert [(r["group_name"], r["value"]) for r in b.observations().collect()] == [("A", 1.0)]
