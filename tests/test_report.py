@@ -91,3 +91,17 @@ def test_report_matches_sql(spark, request, which):
         assert g[0] == e[0]
         for a, b in zip(g[1:], e[1:]):
             assert (a is None and b is None) or abs(a - b) < 1e-9, (g, e)
+
+
+def test_only_per_month_rows_reach_a_single_partition(spark, sf001):
+    """Every exchange to a single partition is fed by an aggregate keyed by month alone."""
+    import re
+
+    df = jobs.variance_report(spark, sf001)
+    df.collect()
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        below = next(line for line in lines[i + 1:] if "HashAggregate" in line or "Scan" in line)
+        assert re.search(r"HashAggregate\(keys=\[year_month#\d+\]", below), below
