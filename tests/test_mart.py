@@ -128,3 +128,14 @@ def test_seeded_dims_with_violations_refuse(spark):
     with pytest.raises(MartIntegrityError):
         loading.load_star(store, _star(spark, [_obs("OI", 1.0)]))
     assert store.read("dim_group").count() == 2
+
+
+def test_compaction_keeps_rows_and_ids(spark):
+    store = _store(spark)
+    for group in ("OI", "CLARO", "ALGAR"):
+        loading.load_star(store, _star(spark, [_obs(group, 1.0)]))
+    before = _groups(store)
+    assert len(store.live_tokens("dim_group")) == 3
+    assert store.compact("dim_group") == 3
+    assert store.live_tokens("dim_group") and len(store.live_tokens("dim_group")) == 1
+    assert _groups(store) == before == [("ALGAR", 3), ("CLARO", 2), ("OI", 1)]
