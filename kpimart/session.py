@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "kpimart") -> SparkSession:
-    """A session tuned for the mart: adaptive execution, UTC, Arrow, no web UI."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "kpimart") -> SparkSession:
+    """A session with adaptive execution, UTC and Arrow, and without the web UI.
+
+    The master and the number of shuffle partitions stay as the cluster sets
+    them unless they are given.
+    """
+    builder = (
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -22,33 +24,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When the setting is absent (a local session), a fresh folder is made and
-    set, so that checkpoints and scratch tables always land in one known place.
+    A session that runs in one process may leave the setting out: a fresh
+    temporary folder then takes its place. On a cluster that folder would be
+    another one on each machine, so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="kpimart-ckpt-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new, unique folder under the shared checkpoint folder; its first writer makes it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, purpose: str = "stage"):
