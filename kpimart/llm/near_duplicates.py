@@ -9,7 +9,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -75,8 +75,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> Data
     )
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     grouped = materialize(grouped.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed")
+    part = Fraction(str(least))
+    # What two sets share ranks behind their first common shingle in both, and has to reach s / (1 + s) of both sizes.
+    enough = F.expr(
+        f"(least(x.n - x.rank, y.n - y.rank) + 1) * {part.numerator + part.denominator}L >= (x.n + y.n) * {part.numerator}L"
+    )
     rest = _pairs(grouped.where(F.col("size") <= SMALL_BUCKET), "bucket").unionByName(
-        _pairs(_rare_shingles(grouped.where(F.col("size") > SMALL_BUCKET), sets, least), "shingle")
+        _pairs(_rare_shingles(grouped.where(F.col("size") > SMALL_BUCKET), sets, least), "shingle", enough)
     )
     rest = materialize(rest.distinct().join(hubs, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(_confirmed(rest, classes, sets, least))
@@ -90,12 +95,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> Data
     )
 
 
-def _pairs(members: DataFrame, key: str) -> DataFrame:
-    """Pairs of documents under a common key that no link connects yet."""
-    a, b = members.alias("x"), members.alias("y")
-    return a.join(b, (F.col(f"x.{key}") == F.col(f"y.{key}")) & (F.col("x.id") < F.col("y.id")) & F.expr("x.component <> y.component")).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")
-    )
+def _pairs(members: DataFrame, key: str, further: Column | None = None) -> DataFrame:
+    """Pairs of documents under a common key that no link connects yet and that meet a further condition."""
+    together = F.expr(f"x.{key} = y.{key} and x.id < y.id and x.component <> y.component")
+    if further is not None:
+        together &= further
+    return members.alias("x").join(members.alias("y"), together).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def _rare_shingles(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -111,7 +116,7 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, least: float) -> DataFra
     spread = single.join(single.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")), "shingle")
     ranked = spread.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("times", "shingle")))
     part = Fraction(str(least))
-    return ranked.where(F.expr(f"rank <= n - ceil(n * {part.numerator} / {part.denominator}) + 1")).select("id", "component", "shingle")
+    return ranked.where(F.expr(f"rank <= n - ceil(n * {part.numerator} / {part.denominator}) + 1")).select("id", "component", "shingle", "n", "rank")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
