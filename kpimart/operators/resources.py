@@ -36,7 +36,7 @@ def title_matches(resources: DataFrame, targets: DataFrame, prefix: str = RESOUR
         return resources.filter(F.lit(False)).select(
             F.lit(None).cast("string").alias("service_code"), F.lit(None).cast("string").alias("year"), "*"
         )
-    pieces = F.slice(F.split(F.col("title"), _literal(lead)), 2, 1 << 20)
+    pieces = F.filter(F.split(F.col("title"), _literal(lead), -1), lambda _, i: i > 0)
     tails = resources.select("*", F.explode(pieces).alias("tail"))
     keys = tails.select(
         "*", F.explode(F.array(*[F.substring("tail", 1, n) for n in lengths])).alias("suffix")

@@ -39,4 +39,4 @@ def resource_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def pages_without_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Saved pages from which no downloadable resource can be extracted."""
     pages = TableSet(spark, folder)("catalog_pages", "page_id", "url", "html")
-    return catalog.pages_without_resources(pages, catalog.extract_resources(pages))
+    return catalog.pages_without_resources(pages)
