@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_TEXT = r"^[0-9]{4}[-/](0[1-9]|1[0-2])$"
-_DATE_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])-[0-9]{2}$"
+_MONTH_TEXT = r"^[0-9]{4}[-/](0[1-9]|1[0-2])\z"
+_DATE_TEXT = r"^[0-9]{4}-(0[1-9]|1[0-2])-[0-9]{2}\z"
 
 
 def header_month(cell: Column) -> Column:

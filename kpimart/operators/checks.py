@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import LENGTH_LIMITS
+from .joins import lookup_join
 
 # Keys that must be unique, per table: the primary key, then the natural key.
 UNIQUE_KEYS: dict[str, tuple[str, ...]] = {
@@ -97,16 +98,16 @@ def check_not_null(tables: Mapping[str, DataFrame], required: Mapping[str, tuple
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, tuple[str, str]] = FOREIGN_KEYS) -> DataFrame:
-    """Facts whose non-null dimension id matches no dimension row."""
-    facts = tables["fact_observation"]
-    frames = []
+    """Facts whose non-null dimension id matches no dimension row, found in one pass over the facts."""
+    facts = tables["fact_observation"].select("fact_id", *keys)
     for column, (dim, dim_id) in keys.items():
-        ids = tables[dim].select(F.col(dim_id).alias(column))
-        orphans = facts.filter(F.col(column).isNotNull()).join(ids, column, "left_anti")
-        frames.append(
-            orphans.select("fact_id", F.lit(column).alias("column_name"), F.col(column).cast("bigint").alias("value"))
-        )
-    return _union(frames)
+        known = tables[dim].select(F.col(dim_id).alias(column)).distinct().withColumn(f"known_{column}", F.lit(True))
+        facts = lookup_join(facts, known, column)
+    misses = [
+        F.when(F.col(c).isNotNull() & F.col(f"known_{c}").isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")))
+        for c in keys
+    ]
+    return facts.select("fact_id", F.explode(F.array_compact(F.array(*misses))).alias("miss")).select("fact_id", "miss.*")
 
 
 def check_lengths(

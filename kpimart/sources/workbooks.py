@@ -112,10 +112,18 @@ def used_files(
     landing: str = LANDING_FOLDER,
     fallback: str | None = FALLBACK_FOLDER,
 ) -> DataFrame:
-    """Recognised, readable workbooks of the chosen folder: file_id, file_name, service_code."""
-    files = classify_files(scan_workbooks(listing, landing, fallback), codes)
+    """Recognised, readable workbooks of the landing folder: file_id, file_name, service_code.
+
+    The fallback folder's are taken only when landing has none that is both
+    recognised and readable. With `fallback=None` only landing is read.
+    """
     bad = sheet_rows.filter(F.col("error").isNotNull()).select("file_id")
-    return files.join(bad, "file_id", "left_anti").select("file_id", "file_name", "service_code")
+    named = listing.filter(workbook_name_ok(F.col("file_name"))).select("file_id", "folder", "file_name")
+    good = classify_files(named, codes).join(bad, "file_id", "left_anti")
+    chosen = good.filter(F.col("folder") == landing)
+    if fallback is not None and chosen.isEmpty():
+        chosen = good.filter(F.col("folder") == fallback)
+    return chosen.select("file_id", "file_name", "service_code")
 
 
 def month_positions(header: Column) -> Column:
