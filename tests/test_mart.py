@@ -9,7 +9,8 @@ import pytest
 from kpimart.operators import loading
 from kpimart.operators import star as S
 from kpimart.operators.keys import assign_ids
-from kpimart.plans.mart import publish_report
+from kpimart.plans import star
+from kpimart.plans.mart import load_mart, publish_report, seeded_store
 from kpimart.sources.mart import SCHEMAS, MartIntegrityError, MartStore
 
 OBS = "year int, month int, year_month string, group_name string, service_code string, metric_name string, value double"
@@ -121,13 +122,23 @@ def test_store_schemas_cover_the_mart():
     assert set(SCHEMAS) == {"dim_month", "dim_group", "dim_service", "dim_metric", "fact_observation"}
 
 
-def test_seeded_dims_with_violations_refuse(spark):
+def test_faults_among_stored_members_do_not_stop_a_load(spark):
     store = _store(spark)
     dup = spark.createDataFrame([(1, "OI"), (2, "OI")], "group_id bigint, group_name string")
     store.seed({"dim_group": dup})
-    with pytest.raises(MartIntegrityError):
-        loading.load_star(store, _star(spark, [_obs("OI", 1.0)]))
+    loading.load_star(store, _star(spark, [_obs("OI", 1.0)]))
     assert store.read("dim_group").count() == 2
+    assert [r["group_id"] for r in store.read("fact_observation").collect()] == [2]
+
+
+def test_given_mart_is_loaded_without_copying_it(spark, sf001):
+    store = seeded_store(spark, sf001)
+    stored = {r["group_id"]: r["group_name"] for r in store.read("dim_group").collect()}
+    facts = spark.read.parquet(f"{sf001}/fact_observation.parquet").count()
+    assert store.read("fact_observation").count() == facts
+    counts = {r["table_name"]: r["n_rows"] for r in load_mart(spark, sf001).collect()}
+    assert counts["fact_observation"] == star.resolve_fact_keys(spark, sf001).count() != facts
+    assert counts["dim_group"] == star.upsert_group_dimension(spark, sf001).count() >= len(stored)
 
 
 def test_compaction_keeps_rows_and_ids(spark):
