@@ -5,13 +5,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..operators.joins import lookup_join
 from ..session import materialize
@@ -24,6 +23,8 @@ from .words import LOWER, SPACED, grams, text_blocks
 BANDS, ROWS = 32, 4
 #: Up to so many documents a bucket compares all its pairs; larger ones are first narrowed down by rare shingles.
 SMALL_BUCKET = 40
+#: Counters that tell rare shingles from frequent ones; a power of two.
+COUNTERS = 1 << 20
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
@@ -109,14 +110,53 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, least: float) -> DataFra
     Two sets of similarity s share at least s times the size of either, so when
     both are sorted alike, they meet within their first (1 - s) * size + 1
     shingles. Rare ones first, documents of a large group that differ by more
-    than the allowed share have nothing in common there.
+    than the allowed share have nothing in common there. Shingles are counted in
+    a fixed number of counters: where some share one, the order is still the same
+    for all documents, so no pair is lost.
     """
     ids = members.select("id", "component").distinct()
-    single = sets.join(ids, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    spread = single.join(single.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")), "shingle")
-    ranked = spread.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("times", "shingle")))
+    large = materialize(sets.join(ids, "id").select("id", "component", "shingles"), "large")
+    counts = large.select("shingles").mapInArrow(_count_shingles, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    times = np.zeros(COUNTERS, np.int64)
+    times[counts["counter"].to_numpy()] = counts["n"].to_numpy()
+    times = members.sparkSession.sparkContext.broadcast(times)
     part = Fraction(str(least))
-    return ranked.where(F.expr(f"rank <= n - ceil(n * {part.numerator} / {part.denominator}) + 1")).select("id", "component", "shingle", "n", "rank")
+    return large.mapInArrow(
+        lambda batches: _rarest(batches, times.value, part), "id long, component long, shingle long, n long, rank long"
+    )
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's documents fall to each counter."""
+    times = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        times += np.bincount(batch.column(0).flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+    used = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(times[used])], ["counter", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], times: np.ndarray, least: Fraction) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, 1000):
+            part = batch.slice(first, 1000)
+            sizes, rare = [], []
+            for shingles in part.column(2):
+                members = shingles.values.to_numpy()
+                sizes.append(len(members))
+                order = np.lexsort((members, times[members & (COUNTERS - 1)]))
+                rare.append(members[order[: len(members) - ceil(len(members) * least) + 1]])
+            kept = [len(r) for r in rare]
+            row = np.repeat(np.arange(len(rare)), kept)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column(0).take(pa.array(row)),
+                    part.column(1).take(pa.array(row)),
+                    pa.array(np.concatenate(rare)),
+                    pa.array(np.array(sizes, np.int64)[row]),
+                    pa.array(np.concatenate([np.arange(1, k + 1) for k in kept])),
+                ],
+                ["id", "component", "shingle", "n", "rank"],
+            )
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
