@@ -92,6 +92,26 @@ def test_unusual_characters_are_rejected_and_clean_text_is_kept(documents):
     assert [r["kept"] for r in rows] == [True] * 60 + [False]
 
 
+def chained(seed, n, words):
+    """Made-up text in which each word has few possible successors."""
+    pick, at, out = random.Random(seed), seed, []
+    for _ in range(n):
+        at += pick.choice((1, 2, 5))
+        out.append(words[at % len(words)])
+    return out
+
+
+def test_scrambled_words_and_letters_are_rejected_in_any_script(documents):
+    # made-up words, and texts scrambled on purpose
+    pick = random.Random(8)
+    words = ["".join(pick.choice("абвгдежзиклмнопрст") for _ in range(6)) for _ in range(300)]
+    clean = [chained(k, 300, words) for k in range(80)]
+    order = pick.sample(clean[0], 300)
+    letters = ["".join(pick.sample(w, len(w))) for w in clean[1]]
+    rows = quality(documents([" ".join(t) for t in (*clean, order, letters)])).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [True] * 80 + [False] * 2
+
+
 @pytest.mark.parametrize("operator", [quality, find_licenses, find_personal_data, mask_personal_data])
 def test_no_documents(documents, operator):
     assert operator(documents([])).collect() == []
