@@ -112,6 +112,14 @@ def test_scrambled_words_and_letters_are_rejected_in_any_script(documents):
     assert [r["kept"] for r in rows] == [True] * 80 + [False] * 2
 
 
+def test_frequent_junk_does_not_widen_the_band(documents):
+    # made-up texts, a quarter of them with deliberate junk after every word
+    clean = [prose(k, 200) for k in range(60)]
+    junk = [" ".join(w + mark for w in prose(k, 200).split()) for k, mark in enumerate(["&&&", "$$$", " |", "###"] * 5, 100)]
+    rows = quality(documents([*clean, *junk])).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [True] * 60 + [False] * 20
+
+
 @pytest.mark.parametrize("operator", [quality, find_licenses, find_personal_data, mask_personal_data])
 def test_no_documents(documents, operator):
     assert operator(documents([])).collect() == []
