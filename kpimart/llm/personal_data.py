@@ -33,6 +33,15 @@ _MOD_97 = (
     " (a, c) -> case when c = '' then a when c < 'A' then (a * 10 + cast(c as int)) % 97 else (a * 100 + ascii(c) - 55) % 97 end) = 1"
 )
 
+#: Characters of an account number, spaces aside, and the countries whose numbers have so many.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_LENGTHS.items())
+
 #: Kinds that always count; in this order when they begin at the same place.
 BASE_KINDS = (
     Kind("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true", 0.9, "mail|contact|write"),
@@ -42,7 +51,7 @@ BASE_KINDS = (
 )
 #: Kinds that count where a checksum or a word nearby raises their score enough.
 FURTHER_KINDS = (
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _MOD_97, 0.8, "iban|account|bank"),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", _MOD_97, 0.8, "iban|account|bank"),
     Kind("number", "[0-9]", r"(?<![0-9+])\(?[0-9][\x20().0-9-]+[0-9]", f"{_DIGITS} between 9 and 15", 0.3, "phone|tel|call|mobile|fax|passport|ssn"),
     Kind("secret", "[0-9a-f]{32}", r"(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])", "true", 0.3, "token|secret|password|key"),
 )

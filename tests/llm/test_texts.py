@@ -50,6 +50,15 @@ def test_checksums_and_context_decide(documents):
     assert masked == ["IBAN [IBAN].", texts[1], 'token = "[SECRET]"', texts[3], "tel [NUMBER]", texts[5], None]
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    # made-up text around well-known example numbers
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947"]
+    rests = [" The rest", " BIC COBADEFF", " 2024-01-01", " 7", ", A1", ""]
+    texts = [f"to {n}{rest}" for n in numbers for rest in rests]
+    masked = [r["text"] for r in mask_personal_data(documents([*texts, "to DE89370400440532013000X"])).orderBy("doc_id").collect()]
+    assert masked == [f"to [IBAN]{rest}" for _ in numbers for rest in rests] + ["to DE89370400440532013000X"]
+
+
 def test_many_spans_in_one_text(documents):
     text = "1.2.3.4 x@y.z " * 700
     row = find_personal_data(documents([text])).first()
