@@ -77,6 +77,15 @@ def test_license_notices(documents):
     assert 0.9 < rows[-1]["notices"][0]["coverage"] < 1
 
 
+def test_versions_and_variants_are_told_apart(documents):
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cases = {"Licensed under CC BY 4.0": ["CC-BY-4.0"], "Licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"], gpl.format(2): ["GPL-2.0"],
+             gpl.format(3): ["GPL-3.0"], "Released under the Other License.": [], "Licensed under the Mozilla Public License, version 2.0": ["MPL-2.0"]}
+    rows = find_licenses(documents(list(cases))).orderBy("doc_id").collect()
+    assert [[n["license"] for n in r["notices"]] for r in rows] == list(cases.values())
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[k : k + 8]) for k in range(len(words) - 7))
