@@ -21,7 +21,7 @@ LONGEST = 5
 #: A sieve has 2**27 places (16 MB) at every size of the corpus, dealt to tasks in ranges of 2**16.
 SIEVE_BITS, RANGE_BITS = 27, 16
 #: Bytes of text whose phrases are counted together before they leave a task.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 #: Characters that end a piece of text, which no phrase crosses, and bytes that belong to words.
 CUTS = byte_table((0x0A, 0x0D))
