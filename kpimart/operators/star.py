@@ -152,6 +152,13 @@ def attach_ids(facts: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def attach_names(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Facts with the four natural keys that their ids point to; an id without a dimension row gives null."""
+    for name, (_, id_col, key) in DIMENSIONS.items():
+        facts = lookup_join(facts, dimensions[name].select(id_col, key), id_col, "left")
+    return facts
+
+
 def resolve_facts(facts: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
     """Facts with ids only, dropping those missing any id; a null value never drops a fact."""
     ids = [id_col for _, id_col, _ in DIMENSIONS.values()]
