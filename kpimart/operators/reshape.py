@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import HEADER_MARKER
+from ..config import HEADER_MARKER, LENGTH_LIMITS
 from ..functions import cell_present, cell_value, month_number, month_year, strip_unicode
 
 def keep_data_rows(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
@@ -42,6 +42,13 @@ def keep_data_rows(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     )
 
 
+def has_long_name() -> Column:
+    """Whether a row's cleaned group or metric name is longer than the mart allows; false when it has none."""
+    limits = (LENGTH_LIMITS["dim_group"]["group_name"], LENGTH_LIMITS["dim_metric"]["metric_name"])
+    long = [F.char_length(strip_unicode(F.get(F.col("cells"), k).getField("text"))) > n for k, n in enumerate(limits)]
+    return F.coalesce(long[0], F.lit(False)) | F.coalesce(long[1], F.lit(False))
+
+
 def service_months(files_with_months: DataFrame) -> DataFrame:
     """Per service code: the sorted distinct months of all its files' headers."""
     months = files_with_months.select(
@@ -104,6 +111,19 @@ def observations(
     return _finish(long, extra)
 
 
+def month_cells(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
+    """Month cells of kept rows (own header months) with their kind, and whether their row has a percentage cell."""
+    kept = keep_data_rows(rows, marker)
+    percentage = F.transform("months", lambda m, i: m.isNotNull() & (F.get(F.col("cells"), i).getField("kind") == "percentage"))
+    kept = kept.withColumn("in_percent", F.exists(percentage, lambda p: F.coalesce(p, F.lit(False))))
+    long = kept.select("*", F.posexplode("months").alias("pos", "year_month")).where(F.col("year_month").isNotNull())
+    cell = F.get(F.col("cells"), F.col("pos"))
+    return long.select(
+        "file_id", "row_idx", "year_month", "group_name", "service_code", "metric_name",
+        cell.getField("kind").alias("kind"), cell_value(cell).alias("value"), "in_percent",
+    )
+
+
 def bad_cells(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     """Month cells of kept rows (own header months) that hold text but no usable number."""
     kept = keep_data_rows(rows, marker)

@@ -88,3 +88,16 @@ def resource_inventory(resources: DataFrame, prefix: str = RESOURCE_TITLE_PREFIX
     return parsed.groupBy("service_code", "year").agg(
         F.count_distinct("page_id").alias("n_pages"), F.count_distinct("href").alias("n_links")
     )
+
+
+def download_plan(targets: DataFrame, present: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each target: its workbook is present, has to be fetched from a link, or isn't offered.
+
+    `present` has the (service_code, year) that loaded workbooks cover, `offered` a
+    link for each target that has one. Codes and years compare exactly.
+    """
+    here = present.select("service_code", "year").distinct().withColumn("here", F.lit(True))
+    known = distinct_targets(targets).join(here, ["service_code", "year"], "left")
+    known = known.join(offered.select("service_code", "year", "href"), ["service_code", "year"], "left")
+    status = F.when(F.col("here"), "present").when(F.col("href").isNotNull(), "to_fetch").otherwise("not_offered")
+    return known.select("service_code", "year", status.alias("status"), F.when(status == "to_fetch", F.col("href")).alias("href"))

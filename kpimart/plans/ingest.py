@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FALLBACK_FOLDER, REPORT_METRIC
+from ..operators import curation, reshape
 from ..operators import report as R
-from ..operators import reshape
 from ..operators import star as S
 from ..operators.joins import lookup_join
+from ..session import materialize
 from ..sources import workbooks as W
 from ..sources.tables import TableSet
 
@@ -23,6 +24,7 @@ class IncomingBatch:
     listing: DataFrame
     sheet_rows: DataFrame
     fallback: str | None = FALLBACK_FOLDER
+    skip_long_names: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "IncomingBatch":
@@ -36,7 +38,14 @@ class IncomingBatch:
         return W.file_headers(self.files(), self.sheet_rows)
 
     def rows(self) -> DataFrame:
-        return W.read_workbooks(self.files(), self.sheet_rows)
+        """Data rows of the used files; with `skip_long_names`, without those whose names the mart can't hold."""
+        rows = W.read_workbooks(self.files(), self.sheet_rows)
+        return rows.where(~reshape.has_long_name()) if self.skip_long_names else rows
+
+    def long_named(self) -> DataFrame:
+        """The observations whose group or metric name is too long for the mart."""
+        rows = W.read_workbooks(self.files(), self.sheet_rows).where(reshape.has_long_name())
+        return reshape.observations(rows, self.file_headers(), extra=("file_id", "row_idx"))
 
     def observations(self, pad_months: bool = True, extra=()) -> DataFrame:
         headers = self.file_headers() if pad_months else None
@@ -142,6 +151,19 @@ def quarantine_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
     return reshape.bad_cells(IncomingBatch.from_folder(spark, folder).rows())
 
 
+def mixed_unit_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbooks that give a metric as fractions while others give plain numbers."""
+    return curation.mixed_units(reshape.month_cells(IncomingBatch.from_folder(spark, folder).rows()))
+
+
+def curated_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """One trusted figure per grain from all workbooks, stored as a table beside the maps of replaced names."""
+    batch = IncomingBatch.from_folder(spark, folder)
+    cells = reshape.month_cells(batch.rows())
+    maps = {c: materialize(curation.kept_spellings(cells, c), f"{c}-spellings") for c in ("group_name", "metric_name")}
+    return materialize(curation.curate(cells, batch.listing, maps), "curated-figures")
+
+
 def duplicate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Listed workbooks whose content digest equals another file's."""
     return W.duplicate_workbooks(TableSet(spark, folder)("workbook_files"))

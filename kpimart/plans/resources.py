@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import resources as M
 from ..sources import catalog
+from ..sources import workbooks as W
 from ..sources.tables import TableSet
+from .ingest import IncomingBatch
 
 
 def extract_resources(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +43,11 @@ def pages_without_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Saved pages from which no downloadable resource can be extracted."""
     pages = TableSet(spark, folder)("catalog_pages", "page_id", "url", "html")
     return catalog.pages_without_resources(pages)
+
+
+def download_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What to do for each download target; a workbook counts for the years of its month columns, not of its name."""
+    batch = IncomingBatch.from_folder(spark, folder)
+    months = W.header_months(batch.files(), batch.sheet_rows).join(batch.files(), "file_id")
+    present = months.select("service_code", F.substring("year_month", 1, 4).alias("year"))
+    return M.download_plan(TableSet(spark, folder)("download_targets"), present, latest_resource_per_target(spark, folder))

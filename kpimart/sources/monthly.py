@@ -36,7 +36,7 @@ class MonthlyMart:
             if name == FACTS:
                 months = tables["dim_month"].groupBy("month_id").agg(F.max("year_month").alias("year_month"))
                 rows = lookup_join(rows, months, "month_id", "left")
-                rows.write.partitionBy("year_month").parquet(self.path(name))
+                _by_month(rows).write.partitionBy("year_month").parquet(self.path(name))
             else:
                 rows.write.parquet(self.path(name))
         return self
@@ -59,10 +59,15 @@ class MonthlyMart:
 
         They must not be read from this table lazily: store them elsewhere first.
         """
-        writer = facts.select(*columns(FACTS), "year_month").write.mode("overwrite")
+        writer = _by_month(facts.select(*columns(FACTS), "year_month")).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(self.path(FACTS))
 
 
+def _by_month(facts: DataFrame) -> DataFrame:
+    """Facts of a month together, so it gets few files; adaptive execution splits the large ones."""
+    return facts.hint("rebalance", F.col("year_month"))
+
+
 def columns(table: str) -> list[str]:
     """Column names of a mart table."""
     return [c.split(" ")[0] for c in SCHEMAS[table].split(", ")]
