@@ -21,6 +21,8 @@ from .words import mix
 
 #: Sequences of one shard: 16 MB at 2048 tokens of two bytes.
 SHARD_SEQUENCES = 4096
+#: Stored sequences are compressed against a dictionary of so many bytes, cut from the first texts found.
+DICTIONARY_BYTES, DICTIONARY_TEXTS = 1 << 16, 500
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -42,15 +44,33 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int, end: int) -> Iterator[pa.RecordBatch]:
+def _short(ids: np.ndarray) -> np.ndarray:
+    """Ids as unsigned 16-bit numbers; larger ones are refused rather than wrapped."""
+    if ids.max(initial=0) > 0xFFFF:
+        raise ValueError("the vocabulary has ids that don't fit in 16 bits")
+    return ids.astype("<u2")
+
+
+def _dictionary(docs: DataFrame, path: str, end: int) -> bytes:
+    """Ids of a few texts, which make single sequences compress well. They change how much is stored, never what is read."""
+    texts = docs.where("text <> ''").select(F.substring("text", 1, 2000).alias("text")).limit(DICTIONARY_TEXTS).toArrow()
+    ids = [_short(i).tobytes() for i in token_ids(texts.column(0), path, end)]
+    return b"".join(ids)[:DICTIONARY_BYTES]
+
+
+def _shared(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
+    return zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
+
+
+def _cut(batches: Iterator[pa.RecordBatch], path: str, length: int, end: int, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """Sequences of a task's texts, one text after another; the last one is filled up with the end id."""
     part, number = TaskContext.get().partitionId(), 0
-    compress = zstandard.ZstdCompressor(level=3).compress
+    compress = zstandard.ZstdCompressor(level=6, dict_data=_shared(dictionary)).compress
     rest = np.empty(0, "<u2")
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
             ids = token_ids(batch.column(0).slice(first, 500), path, end)
-            rest = np.concatenate([rest, *(i.astype("<u2") for i in ids)])
+            rest = np.concatenate([rest, *(_short(i) for i in ids)])
             whole = len(rest) // length
             yield _numbered(part, number, [compress(s.tobytes()) for s in rest[: whole * length].reshape(-1, length)])
             number, rest = number + whole, rest[whole * length :]
@@ -72,9 +92,9 @@ def _place(batches: Iterator[pa.RecordBatch], size: int, key: int) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(slot), batch.column(1)], ["shard", "slot", "sequence"])
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write(batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes) -> Iterator[pa.RecordBatch]:
     """Write the sorted sequences of one shard, each at its place times its size."""
-    expand = zstandard.ZstdDecompressor().decompress
+    expand = zstandard.ZstdDecompressor(dict_data=_shared(dictionary)).decompress
     path = f"{folder}/{TaskContext.get().partitionId():06d}-{TaskContext.get().taskAttemptId()}.bin"
     first = count = 0
     with new_file(path) as out:
@@ -100,7 +120,9 @@ def write_training_order(
     bytes into its file. Returns path, first_slot and n_sequences of each file.
     Files of failed tasks are not among them. Only `text` is read from `docs`.
     """
-    cut = partial(_cut, path=vocabulary_path(tokenizers), length=length, end=end)
+    path = vocabulary_path(tokenizers)
+    dictionary = _dictionary(docs, path, end)
+    cut = partial(_cut, path=path, length=length, end=end, dictionary=dictionary)
     sequences = materialize(docs.select("text").mapInArrow(cut, "part int, number long, sequence binary"), "sequences")
     counts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -110,7 +132,7 @@ def write_training_order(
     placed = indexed.mapInArrow(partial(_place, size=size, key=key), "shard int, slot long, sequence binary")
     shards = placed.repartitionById(max(1, -(-size // SHARD_SEQUENCES)), "shard").sortWithinPartitions("slot")
     return materialize(
-        shards.select("slot", "sequence").mapInArrow(partial(_write, folder=folder), "path string, first_slot long, n_sequences long"), "shards"
+        shards.select("slot", "sequence").mapInArrow(partial(_write, folder=folder, dictionary=dictionary), "path string, first_slot long, n_sequences long"), "shards"
     )
 
 

@@ -6,11 +6,12 @@ import os
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from kpimart.llm.packing import balance, pack
 from kpimart.llm.token_counts import SPACE, VOCABULARY, count_tokens, read_pieces
-from kpimart.llm.training_order import permute, read_training_order, write_training_order
+from kpimart.llm.training_order import _short, permute, read_training_order, write_training_order
 
 from .conftest import ODD, prose
 
@@ -68,11 +69,20 @@ def test_training_order_round_trip(documents, tmp_path):
     flat = sum(byte_ids(texts), [])
     flat += [1] * (-len(flat) % 64)
     assert sorted(r["slot"] for r in rows) == list(range(len(rows)))
+    shuffled = permute(np.arange(len(rows)), len(rows), 0)
+    given = {r["slot"]: np.frombuffer(r["ids"], "<u2").tolist() for r in rows}
+    assert [given[slot] for slot in shuffled] == [flat[k : k + 64] for k in range(0, len(flat), 64)]
     assert sorted(np.frombuffer(r["ids"], "<u2").tolist() for r in rows) == sorted(flat[k : k + 64] for k in range(0, len(flat), 64))
     rest = {r["slot"]: r["ids"] for r in read_training_order(files, start=40, length=64).collect()}
     assert rest == {r["slot"]: r["ids"] for r in rows if r["slot"] >= 40}
 
 
+def test_ids_beyond_16_bits_are_refused():
+    assert _short(np.array([0, 65535], np.uint32)).tolist() == [0, 65535]
+    with pytest.raises(ValueError):
+        _short(np.array([65536], np.uint32))
+
+
 def test_no_documents(documents, tmp_path):
     assert count_tokens(documents([])).collect() == pack(documents([])).collect() == []
     assert read_training_order(write_training_order(documents([]), str(tmp_path))).collect() == []
