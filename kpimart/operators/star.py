@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import SERVICES
@@ -159,10 +159,15 @@ def attach_names(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFram
     return facts
 
 
-def resolve_facts(facts: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
-    """Facts with ids only, dropping those missing any id; a null value never drops a fact."""
+def drop_unresolved(facts_with_ids: DataFrame, dropped: Observation | None = None) -> DataFrame:
+    """Facts with ids only, without those missing any id; a null value never drops a fact.
+
+    The number dropped is counted in the same pass, as `n_dropped` of the observation.
+    """
     ids = [id_col for _, id_col, _ in DIMENSIONS.values()]
-    return attach_ids(facts, maps).dropna(subset=ids).select(*ids, "value")
+    missing = F.greatest(*(F.col(c).isNull() for c in ids))
+    facts = facts_with_ids.observe(dropped or Observation("unresolved facts"), F.count_if(missing).alias("n_dropped"))
+    return facts.dropna(subset=ids).select(*ids, "value")
 
 
 def unresolved_counts(facts_with_ids: DataFrame) -> DataFrame:

@@ -131,16 +131,17 @@ FROM gaps WHERE group_name IS NOT NULL GROUP BY year_month, group_name
 """
 
 VARIANCE_REPORT_BY_SERVICE_SQL = f"""
-WITH {_CHOSEN}, c AS (SELECT c.*, s.service_code FROM chosen c JOIN dim_service s ON c.service_id = s.service_id),
-g AS (SELECT service_code, year_month, group_id, AVG(value) AS v FROM c GROUP BY 1, 2, 3),
-o AS (SELECT service_code, year_month, AVG(v) AS v FROM g GROUP BY 1, 2),
-oc AS (SELECT service_code, year_month,
+WITH {_CHOSEN},
+g AS (SELECT service_id, year_month, group_id, AVG(value) AS v FROM chosen GROUP BY 1, 2, 3),
+o AS (SELECT service_id, year_month, AVG(v) AS v FROM g GROUP BY 1, 2),
+oc AS (SELECT service_id, year_month,
               COALESCE((v - LAG(v) OVER w) / NULLIF(LAG(v) OVER w, 0) * 100, 0) AS overall_change
-       FROM o WINDOW w AS (PARTITION BY service_code ORDER BY year_month)),
-gc AS (SELECT service_code, year_month, group_id,
+       FROM o WINDOW w AS (PARTITION BY service_id ORDER BY year_month)),
+gc AS (SELECT service_id, year_month, group_id,
               COALESCE((v - LAG(v) OVER w) / NULLIF(LAG(v) OVER w, 0) * 100, 0) AS group_change
-       FROM g WINDOW w AS (PARTITION BY service_code, group_id ORDER BY year_month))
-SELECT gc.service_code, gc.year_month, gc.group_id, oc.overall_change, gc.group_change,
+       FROM g WINDOW w AS (PARTITION BY service_id, group_id ORDER BY year_month))
+SELECT s.service_code, gc.year_month, gc.group_id, oc.overall_change, gc.group_change,
        gc.group_change - oc.overall_change AS gap
-FROM gc JOIN oc USING (service_code, year_month) JOIN dim_group d ON d.group_id = gc.group_id
+FROM gc JOIN oc USING (service_id, year_month) JOIN dim_group d ON d.group_id = gc.group_id
+JOIN dim_service s ON s.service_id = gc.service_id
 """

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
 
 from kpimart.operators import report as R
 from kpimart.operators.report import variance_report_sql
+from kpimart.operators.star import drop_unresolved
 from kpimart.plans import report as jobs
 
 TARGET = "Taxa de reclamações respondidas em até 5 dias úteis"
@@ -105,3 +107,24 @@ def test_only_per_month_rows_reach_a_single_partition(spark, sf001):
     for i in singles:
         below = next(line for line in lines[i + 1:] if "HashAggregate" in line or "Scan" in line)
         assert re.search(r"HashAggregate\(keys=\[year_month#\d+\]", below), below
+
+
+def test_services_that_share_a_code_stay_apart(spark):
+    services = spark.createDataFrame([(1, "SCM"), (2, "SCM")], "service_id bigint, service_code string")
+    facts, metrics, months, groups = (spark.createDataFrame(rows, schema) for rows, schema in (
+        ([(1, 1, 1, 1, 10.0), (2, 1, 1, 1, 20.0), (1, 1, 2, 1, 100.0), (2, 1, 2, 1, 50.0), (1, 1, 3, 1, 1.0), (2, 1, 3, 1, 9.0)],
+         "month_id bigint, group_id bigint, service_id bigint, metric_id bigint, value double"),
+        ([(1, TARGET)], "metric_id bigint, metric_name string"),
+        ([(1, "2019-01"), (2, "2019-02")], "month_id bigint, year_month string"),
+        ([(1, "ALFA")], "group_id bigint, group_name string"),
+    ))
+    found = R.variance_gaps_by_service(facts, metrics, months, groups, services).where("year_month = '2019-02'").collect()
+    assert sorted((r["service_code"], r["group_change"]) for r in found) == [("SCM", -50.0), ("SCM", 100.0)]
+
+
+def test_dropped_facts_are_counted_beside_the_rows(spark):
+    rows = [(1, 1, 1, 1, 5.0), (1, 1, 1, 1, None), (None, 1, 1, 1, 5.0), (1, None, 1, None, 5.0)]
+    facts = spark.createDataFrame(rows, "month_id bigint, group_id bigint, service_id bigint, metric_id bigint, value double")
+    dropped = Observation()
+    assert [tuple(r) for r in drop_unresolved(facts, dropped).collect()] == rows[:2]
+    assert dropped.get == {"n_dropped": 2}
