@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kpimart.plans.ingest import IncomingBatch
+from kpimart.plans.star import build_star
 
 LISTING = "file_id bigint, folder string, file_name string, size_bytes bigint, modified_at timestamp, content_hash string"
 ROWS = "file_id bigint, file_name string, sheet_idx int, row_idx int, cells array<struct<kind:string,text:string>>, error string"
@@ -279,3 +280,10 @@ def test_bad_files_are_reported_and_the_others_load(spark):
         4: ("unreadable", 0, None),
     }
     assert [(r["group_name"], r["value"]) for r in b.observations().collect()] == [("A", 1.0)]
+
+
+def test_a_batch_without_observations_is_reported(spark, sf001, tmp_path, caplog):
+    for name in ("workbook_files", "sheet_rows"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert build_star(spark, str(tmp_path)).count() == 0
+    assert "no workbook" in caplog.text
