@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import canonical_name
+from ..session import materialize
 from .analytics import GRAIN
+from .grains import newest, number_files, row_age
 from .joins import lookup_join
+from .keys import assign_ids
 
 
 def mixed_units(cells: DataFrame) -> DataFrame:
@@ -43,9 +46,14 @@ def kept_spellings(cells: DataFrame, column: str) -> DataFrame:
 
 def curate(cells: DataFrame, listing: DataFrame, spellings: dict[str, DataFrame]) -> DataFrame:
     """The figures of all month cells: the newest file's value per grain, in one unit and under the kept names."""
+    numbers = {}
     for column, names in spellings.items():
-        cells = lookup_join(cells, names, column, "inner").drop(column).withColumnRenamed("kept", column)
-    dated = lookup_join(in_one_unit(cells), listing.select("file_id", "modified_at"), "file_id", "inner")
-    order = F.struct("modified_at", "file_id", "row_idx")
-    best = dated.groupBy(*GRAIN).agg(F.max_by(F.struct("value", "file_id"), order).alias("best"))
-    return best.select(*GRAIN, "best.value", "best.file_id")
+        kept = materialize(assign_ids(names.select("kept").distinct(), f"{column}_id", order_by=["kept"]), "kept-names")
+        numbers[column] = kept.withColumnRenamed("kept", column)
+        cells = lookup_join(cells, names.join(kept, "kept").drop("kept"), column, "inner").drop(column)
+    grain = [f"{c}_id" if c in numbers else c for c in GRAIN]
+    dated = lookup_join(in_one_unit(cells), number_files(listing), "file_id", "inner").withColumn("row_age", row_age())
+    best = dated.groupBy(*grain).agg(newest("value", ["row_age"]), newest("file_id", ["row_age"]))
+    for column, names in numbers.items():
+        best = lookup_join(best, names, f"{column}_id", "inner")
+    return best.select(*GRAIN, "value", "file_id")
