@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import repair as R
 from ..operators import star as S
+from ..operators.grains import number_labels, with_numbers
 from ..operators.impact import load_impact as impact
 from ..operators.merging import merge_figures
 from ..session import scratch_folder
@@ -49,4 +50,7 @@ def load_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored figures a full load would add, change, remove or leave, by service and month; writes nothing."""
     stored = _stored(spark, folder)
     facts = S.attach_names(stored[FACTS], {name: stored[table] for name, (table, _, _) in S.DIMENSIONS.items()})
-    return impact(facts, IncomingBatch.from_folder(spark, folder).observations(pad_months=False))
+    batch = IncomingBatch.from_folder(spark, folder)
+    labels = number_labels(batch.label_triples(), facts)
+    sides = [with_numbers(side, labels) for side in (facts, batch.observations(pad_months=False))]
+    return impact(*sides, grain=("year_month", "service_code", "label_id"))
