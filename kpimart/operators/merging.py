@@ -90,7 +90,7 @@ def merge_figures(mart: MonthlyMart, figures: DataFrame, services: DataFrame) ->
     new = {name: materialize(rows, "members") for name, rows in new.items()}
     full = {name: rows.unionByName(new[name].select(*rows.columns)) for name, rows in stored.items()}
 
-    resolved = materialize(S.attach_ids(figures, full), "resolved")
+    resolved = materialize(S.attach_ids(figures, full).select("year_month", *ID_COLUMNS, "value"), "resolved")
     batch = resolved.dropna(subset=ID_COLUMNS)
     outcome.unresolved = resolved.count() - batch.count()
     if outcome.unresolved:
