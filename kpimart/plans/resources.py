@@ -48,6 +48,6 @@ def pages_without_resources(spark: SparkSession, folder: str) -> DataFrame:
 def download_plan(spark: SparkSession, folder: str) -> DataFrame:
     """What to do for each download target; a workbook counts for the years of its month columns, not of its name."""
     batch = IncomingBatch.from_folder(spark, folder)
-    months = W.header_months(batch.files(), batch.sheet_rows).join(batch.files(), "file_id")
+    months = W.month_columns(batch.file_headers()).join(batch.files(), "file_id")
     present = months.select("service_code", F.substring("year_month", 1, 4).alias("year"))
     return M.download_plan(TableSet(spark, folder)("download_targets"), present, latest_resource_per_target(spark, folder))

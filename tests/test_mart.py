@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from kpimart.operators import loading
 from kpimart.operators import star as S
@@ -150,3 +151,11 @@ def test_compaction_keeps_rows_and_ids(spark):
     assert store.compact("dim_group") == 3
     assert store.live_tokens("dim_group") and len(store.live_tokens("dim_group")) == 1
     assert _groups(store) == before == [("ALGAR", 3), ("CLARO", 2), ("OI", 1)]
+
+
+def test_rising_fact_ids_take_little_room(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"))
+    n = 200_000
+    ids = [F.lit(1).cast("bigint").alias(c) for c in loading.ID_COLUMNS]
+    store.write_part("fact_observation", spark.range(1, n + 1, 1, 1).select(F.col("id").alias("fact_id"), *ids, F.lit(None).cast("double").alias("value")), "t")
+    assert sum(f.stat().st_size for f in (tmp_path / "mart").rglob("*.parquet")) < n // 4

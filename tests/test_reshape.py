@@ -199,6 +199,21 @@ def test_resolved_facts_equal_lookups_after_the_unpivot(spark, sf001):
     assert fast == plain and sum(fast.values()) == b.observations().count()
 
 
+def test_facts_are_numbered_before_the_unpivot(spark, sf001):
+    from kpimart.plans.star import resolved_facts
+
+    facts = resolved_facts(spark, sf001)
+    ids = ["month_id", "group_id", "service_id", "metric_id", "value"]
+    numbered = facts.numbered().collect()
+    assert sorted(r["fact_id"] for r in numbered) == list(range(1, len(numbered) + 1))
+    assert Counter(tuple(r[c] for c in ids) for r in numbered) == Counter(tuple(r) for r in facts.with_ids().select(*ids).collect())
+
+
+def test_observations_do_not_read_the_sheets_again(spark, sf001):
+    b = IncomingBatch.from_folder(spark, sf001)
+    assert not any("sheet_rows" in path for path in b.observations().inputFiles())
+
+
 def _brute_files(folder):
     listing = pq.read_table(f"{folder}/workbook_files.parquet").to_pylist()
     sheet = pq.read_table(f"{folder}/sheet_rows.parquet").to_pylist()
