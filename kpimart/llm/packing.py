@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .tokens import token_ids, vocabulary_path
+from .words import release_memory
 
 #: Attention's share: a piece of n tokens costs n + n * n * ATTENTION.
 ATTENTION = 1 / 4096
@@ -72,6 +73,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end: int)
                 names, ids, size = [], [], 0
     if ids:
         yield from packed()
+    names, ids = [], []
+    release_memory()
 
 
 def pack(docs: DataFrame, capacity: int = 2048, end: int = 1, tokenizers: str | None = None) -> DataFrame:

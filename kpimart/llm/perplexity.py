@@ -22,7 +22,7 @@ from ..operators.joins import lookup_join
 from ..session import materialize
 from ..sources.tables import read_table
 from .stores import locate
-from .words import LOWER, SPACED, TextBlock, byte_table, grams, keyed, text_blocks
+from .words import LOWER, SPACED, TextBlock, byte_table, grams, keyed, release_memory, text_blocks
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 #: Characters in the longest runs of the model, and bits of a character in a packed run.
@@ -34,7 +34,7 @@ SHORT = 400.0
 #: Spreads count as this much at least, for languages whose texts are nearly alike.
 LEAST_SPREAD = 0.01
 #: Bytes of text that are worked on together, runs that a task adds up before it sends them, and entries in a range of the model.
-BLOCK_BYTES, HELD_RUNS, RANGE_ENTRIES = 1 << 20, 1 << 20, 1 << 19
+BLOCK_BYTES, HELD_RUNS, RANGE_ENTRIES = 1 << 19, 1 << 20, 1 << 19
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
@@ -153,6 +153,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from sums()
                 held, size = {}, 0
     yield from sums()
+    held.clear()
+    release_memory()
 
 
 def _share_key(order: Column | int, run: Column | np.ndarray):
@@ -268,6 +270,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: list[ModelRange]) -> Iterat
             )
     # The worker may serve other jobs, which should find its memory free.
     _read_range.cache_clear()
+    release_memory()
 
 
 def _measure(docs: DataFrame) -> DataFrame:
