@@ -18,6 +18,17 @@ def finite_or_null(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+def _parsed(cell: Column) -> Column:
+    """Number that a cell's text gives, which may be infinite or NaN, or null."""
+    kind = cell.getField("kind")
+    text = cell.getField("text")
+    stripped = strip_unicode(text)
+    return (
+        F.when(kind.isin(*NUMERIC_KINDS), text.try_cast("double"))
+        .when((kind == "string") & stripped.rlike(PLAIN_NUMBER), stripped.try_cast("double"))
+    )
+
+
 def cell_value(cell: Column) -> Column:
     """Number of a cell struct<kind, text>, or null.
 
@@ -26,14 +37,15 @@ def cell_value(cell: Column) -> Column:
     text is a plain decimal; '-', 'ND', '1,5', '12%', 'inf', 'NaN' and '1d'
     give null, and so does anything that overflows to infinity.
     """
-    kind = cell.getField("kind")
-    text = cell.getField("text")
-    stripped = strip_unicode(text)
-    raw = (
-        F.when(kind.isin(*NUMERIC_KINDS), text.try_cast("double"))
-        .when((kind == "string") & stripped.rlike(PLAIN_NUMBER), stripped.try_cast("double"))
-    )
-    return finite_or_null(raw)
+    return finite_or_null(_parsed(cell))
+
+
+def cell_values(cells: Column) -> Column:
+    """The `cell_value` of each cell of an array.
+
+    Cells are parsed in a step of their own: within one step, each mention of a number would parse its text again.
+    """
+    return F.transform(F.transform(cells, _parsed), finite_or_null)
 
 
 def cell_present(cell: Column) -> Column:

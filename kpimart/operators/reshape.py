@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import HEADER_MARKER, LENGTH_LIMITS
-from ..functions import cell_present, cell_value, month_number, month_year, strip_unicode
+from ..functions import cell_present, cell_value, cell_values, month_number, month_year, strip_unicode
 from ..session import materialize
 from .joins import lookup_join
 from .star import DIMENSIONS, FACT_KEY_COLUMNS, ResolvedFacts, stack_missing
@@ -70,8 +70,8 @@ def service_months(files_with_months: DataFrame) -> DataFrame:
 
 def value_rows(rows: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     """Kept data rows with `vals`, the number of each cell below a month column, in place of their cells and months."""
-    vals = F.transform("months", lambda m, i: F.when(m.isNotNull(), cell_value(F.get(F.col("cells"), i))))
-    return keep_data_rows(rows, marker).withColumn("vals", vals).drop("cells", "months")
+    below = F.transform("months", lambda m, i: F.when(m.isNotNull(), F.get(F.col("cells"), i)))
+    return keep_data_rows(rows, marker).withColumn("vals", cell_values(below)).drop("cells", "months")
 
 
 def calendars(layouts: DataFrame, pad_months: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kpimart.functions import (
     cell_value,
+    cell_values,
     column_label,
     header_month,
     month_index,
@@ -54,6 +55,14 @@ def test_cell_value(spark, kind, text, expected):
     assert got == expected
 
 
+def test_cells_of_an_array_are_parsed_once(spark):
+    cells = [("float", "1.5"), None, ("float", "Infinity"), ("string", " 2 "), ("string", "ND")]
+    df = spark.createDataFrame([(cells,)], f"c array<{CELL}>").select(cell_values(F.col("c")).alias("out"))
+    assert df.first()[0] == [1.5, None, None, 2.0, None]
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("as double)") == 2  # one for numeric cells, one for text cells
+
+
 def test_strip_unicode_keeps_case_and_inner_spaces(spark):
     texts = ["  ALGAR ", "\tOi ", " NOVA  VOZ\n", "   ", "x\x1f"]
     got = _eval(spark, [(t,) for t in texts], "t string", strip_unicode(F.col("t")))
