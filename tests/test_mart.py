@@ -86,6 +86,24 @@ def test_violations_refuse_the_load(spark):
     assert _groups(store) == [("OI", 1)]
 
 
+def test_refused_load_writes_no_facts(spark, monkeypatch):
+    store = _store(spark)
+    written = []
+    monkeypatch.setattr(store, "write_part", lambda table, df, token: written.append(table))
+    with pytest.raises(MartIntegrityError):
+        loading.load_star(store, _star(spark, [_obs("X" * 300, 1.0)]))
+    assert written == []
+
+
+def test_uses_of_unknown_ids_are_violations(spark):
+    stored = {table: _store(spark).read(table) for table, _, _ in S.DIMENSIONS.values()}
+    new = {**stored, "dim_group": spark.createDataFrame([(1, "OI")], SCHEMAS["dim_group"])}
+    uses = spark.createDataFrame([("group_id", 1, 5), ("group_id", 2, 3), ("metric_id", None, 4)], "column_name string, id long, n long")
+    assert sorted(loading.validate(new, stored, uses=uses)) == [
+        ("foreign_key", "fact_observation", "group_id", 3), ("not_null", "fact_observation", "metric_id", 4),
+    ]
+
+
 def test_empty_fact_batch_keeps_facts(spark):
     store = _store(spark)
     loading.load_star(store, _star(spark, [_obs("OI", 1.0)]))

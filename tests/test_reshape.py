@@ -209,6 +209,15 @@ def test_facts_are_numbered_before_the_unpivot(spark, sf001):
     assert Counter(tuple(r[c] for c in ids) for r in numbered) == Counter(tuple(r) for r in facts.with_ids().select(*ids).collect())
 
 
+def test_id_uses_count_the_facts_without_making_them(spark, sf001):
+    from kpimart.operators.star import DIMENSIONS
+    from kpimart.plans.star import resolved_facts
+
+    facts = resolved_facts(spark, sf001)
+    expected = Counter((c, r[c]) for r in facts.numbered().collect() for _, c, _ in DIMENSIONS.values())
+    assert {(r["column_name"], r["id"]): r["n"] for r in facts.id_uses().collect()} == expected
+
+
 def test_observations_do_not_read_the_sheets_again(spark, sf001):
     b = IncomingBatch.from_folder(spark, sf001)
     assert not any("sheet_rows" in path for path in b.observations().inputFiles())
