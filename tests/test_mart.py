@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from kpimart.operators import star as S
 from kpimart.operators.keys import assign_ids
 from kpimart.plans import star
 from kpimart.plans.mart import load_mart, publish_report, seeded_store
+from kpimart.session import at_once
 from kpimart.sources.mart import SCHEMAS, MartIntegrityError, MartStore
 
 OBS = "year int, month int, year_month string, group_name string, service_code string, metric_name string, value double"
@@ -177,3 +179,9 @@ def test_rising_fact_ids_take_little_room(spark, tmp_path):
     ids = [F.lit(1).cast("bigint").alias(c) for c in loading.ID_COLUMNS]
     store.write_part("fact_observation", spark.range(1, n + 1, 1, 1).select(F.col("id").alias("fact_id"), *ids, F.lit(None).cast("double").alias("value")), "t")
     assert sum(f.stat().st_size for f in (tmp_path / "mart").rglob("*.parquet")) < n // 4
+
+
+def test_small_jobs_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=60)
+    tasks = [lambda n=n: (both.wait(), spark.range(n).count())[1] for n in (3, 4)]
+    assert at_once(spark, *tasks) == [3, 4]

@@ -218,6 +218,15 @@ def test_id_uses_count_the_facts_without_making_them(spark, sf001):
     assert {(r["column_name"], r["id"]): r["n"] for r in facts.id_uses().collect()} == expected
 
 
+def test_ids_are_checked_without_reading_the_rows(spark, sf001):
+    from kpimart.plans.star import resolved_facts
+
+    facts = resolved_facts(spark, sf001)
+    n_uses, n_missing = facts.id_uses().count(), facts.unresolved().collect()
+    facts.rows = None
+    assert facts.id_uses().count() == n_uses > 0 and facts.unresolved().collect() == n_missing
+
+
 def test_observations_do_not_read_the_sheets_again(spark, sf001):
     b = IncomingBatch.from_folder(spark, sf001)
     assert not any("sheet_rows" in path for path in b.observations().inputFiles())
