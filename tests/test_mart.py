@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,6 +182,15 @@ def test_rising_fact_ids_take_little_room(spark, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "mart").rglob("*.parquet")) < n // 4
 
 
+def test_no_dictionary_of_fact_ids_is_built(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "mart"))
+    ids = [F.lit(1).cast("bigint").alias(c) for c in loading.ID_COLUMNS]
+    store.write_part("fact_observation", spark.range(1, 50, 1, 1).select(F.col("id").alias("fact_id"), *ids, F.lit(0.5).alias("value")), "t")
+    (path,) = (tmp_path / "mart").rglob("*.parquet")
+    columns = pq.ParquetFile(path).metadata.row_group(0)
+    assert not columns.column(0).has_dictionary_page and columns.column(2).has_dictionary_page
+
+
 def test_small_jobs_run_side_by_side(spark):
     both = threading.Barrier(2, timeout=60)
     tasks = [lambda n=n: (both.wait(), spark.range(n).count())[1] for n in (3, 4)]
