@@ -82,3 +82,10 @@ def test_first_load_sets_long_names_aside(spark, workbooks, tmp_path):
     assert len(aside) == 6 and {len(r["group_name"]) + len(r["metric_name"]) > 260 for r in aside} == {True}
     assert [r["group_name"] for r in spark.table("first_load_test.dim_group").orderBy("group_id").collect()] == ["FAROL", "NOVAVOZ"]
     assert spark.sql("describe table extended first_load_test.dim_group").where("col_name = 'Comment'").count() == 1
+
+
+def test_first_load_reads_headers_once(spark, workbooks):
+    batch = workbooks({1: [("NOVAVOZ", METRIC, plain(50), plain(60)), ("g" * 256, METRIC, plain(1), plain(99))]})
+    accepted = batch.without_long_names()
+    assert accepted.file_headers() is batch.file_headers() and accepted.layouts is batch.layouts
+    assert {r["group_name"] for r in accepted.observations().collect()} == {"NOVAVOZ"}
